@@ -335,7 +335,7 @@ def ingest_project_commits(responses: DataFrame) -> DataFrame:
                           keep=("request_url", "fetched_at"))
     project = F.regexp_extract("request_url", r"/projects/([0-9]+)", 1)
     rows = elems.filter(F.col("e.id").isNotNull()).select(
-        F.try_cast(F.nullif(project, F.lit("")), "bigint").alias("project_id"),
+        F.nullif(project, F.lit("")).try_cast("bigint").alias("project_id"),
         F.col("e.id").alias("commit_id"), F.col("e.title").alias("title"), F.col("e.message").alias("message"),
         F.col("e.author_name").alias("author"), parse_rfc3339("e.created_at").alias("created_at"), *LATEST)
     rows = rows.filter(F.col("project_id").isNotNull())
@@ -348,8 +348,8 @@ def ingest_mr_notes(responses: DataFrame) -> DataFrame:
     mr = F.regexp_extract("request_url", r"/merge_requests/([0-9]+)/notes", 1)
     page = F.regexp_extract("request_url", r"[?&]page=([0-9]+)", 1)
     rows = elems.select(
-        F.try_cast(F.nullif(mr, F.lit("")), "bigint").alias("mr_id"),
-        F.coalesce(F.try_cast(F.nullif(page, F.lit("")), "int"), F.lit(1)).alias("page"),
+        F.nullif(mr, F.lit("")).try_cast("bigint").alias("mr_id"),
+        F.coalesce(F.nullif(page, F.lit("")).try_cast("int"), F.lit(1)).alias("page"),
         F.col("pos").cast("int").alias("pos"), F.col("e.author.name").alias("author"),
         F.col("e.body").alias("note"), parse_rfc3339("e.created_at").alias("created_at"), "fetched_at", "request_url")
     rows = rows.filter(F.col("mr_id").isNotNull())
