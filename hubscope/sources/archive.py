@@ -355,3 +355,13 @@ def ingest_mr_notes(responses: DataFrame) -> DataFrame:
     rows = rows.filter(F.col("mr_id").isNotNull())
     return latest_per_key(rows, ["mr_id", "page", "pos"], order=("fetched_at", "request_url")).drop(
         "fetched_at", "request_url")
+
+
+def fetched_profiles(responses: DataFrame) -> DataFrame:
+    """The latest fetched profile per login: (login, user_id, type, name, followers_count, created_at)."""
+    elems = body_elements(responses, ["user"], EITHER, S.USER_ELEMENT)
+    rows = elems.filter(F.col("e.login").isNotNull()).select(
+        F.col("e.login").alias("login"), *LATEST, F.col("e.id").alias("user_id"), F.col("e.type").alias("type"),
+        F.col("e.name").alias("name"), F.col("e.followers").alias("followers_count"),
+        parse_rfc3339("e.created_at").alias("created_at"))
+    return latest_per_key(rows, ["login"]).drop(*LATEST)
