@@ -158,3 +158,22 @@ SELECT r.repo_id, r.owner_login, coalesce(u.user_id, f.user_id) AS owner_id,
 FROM repos r LEFT JOIN users u ON u.login = r.owner_login LEFT JOIN f ON f.login = r.owner_login
 WHERE u.user_id IS NOT NULL OR f.user_id IS NOT NULL
 """
+
+# Consecutive monthly windows from 2014-01-01: each ends on the same day number one month
+# later (rolled forward past the month's end) and the next starts the day after.
+MONTH_WINDOWS_SQL = """
+WITH RECURSIVE w(s, e) AS (
+  SELECT DATE '2014-01-01',
+         CAST(CAST(date_trunc('month', DATE '2014-01-01') AS DATE) + INTERVAL 1 MONTH AS DATE) + CAST(day(DATE '2014-01-01') - 1 AS INTEGER)
+  UNION ALL
+  SELECT e + 1, CAST(CAST(date_trunc('month', e + 1) AS DATE) + INTERVAL 1 MONTH AS DATE) + CAST(day(e + 1) - 1 AS INTEGER)
+  FROM w WHERE e + 1 <= DATE '2026-07-01'
+)
+SELECT s, e FROM w
+"""
+
+CREATION_WINDOWS_SQL = f"""
+WITH w AS ({MONTH_WINDOWS_SQL})
+SELECT r.repo_id, w.s AS window_start, w.e AS window_end
+FROM repos r JOIN w ON CAST(timezone('UTC', r.created_at) AS DATE) BETWEEN w.s AND w.e
+"""
