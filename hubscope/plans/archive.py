@@ -39,6 +39,10 @@ def ingest_follows_job(spark: SparkSession, tables: str) -> DataFrame:
     return R.ingest_follows(_responses(spark, tables))
 
 
+def ingest_memberships_job(spark: SparkSession, tables: str) -> DataFrame:
+    return R.ingest_memberships(_responses(spark, tables))
+
+
 def ingest_topics_job(spark: SparkSession, tables: str) -> DataFrame:
     return R.ingest_topics(_responses(spark, tables))
 

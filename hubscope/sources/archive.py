@@ -168,6 +168,23 @@ def ingest_follows(responses: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
+def ingest_memberships(responses: DataFrame) -> DataFrame:
+    """(kind, owner, name, repo_id, login, user_id): membership edges from archived listings.
+
+    A ``contributors`` reply of repository ``owner/name`` gives 'contributor' edges; a
+    ``members`` reply of organization ``owner`` gives 'member' edges (name and repo_id
+    NULL). Each edge is kept once.
+    """
+    elems = body_elements(responses, ["contributors", "members"], ARRAY, S.ACCOUNT_ELEMENT,
+                          keep=("entity", "owner", "name", "repo_id"))
+    is_repo = F.col("entity") == "contributors"
+    edges = elems.filter(F.col("e.login").isNotNull() & F.col("owner").isNotNull()).select(
+        F.when(is_repo, F.lit("contributor")).otherwise(F.lit("member")).alias("kind"), "owner",
+        F.when(is_repo, F.col("name")).alias("name"), F.when(is_repo, F.col("repo_id")).alias("repo_id"),
+        F.col("e.login").alias("login"), F.col("e.id").alias("user_id"))
+    return edges.distinct()
+
+
 # --- per-repository replies -------------------------------------------------------------
 
 def _latest_object(responses: DataFrame, entity: str, schema: str,
