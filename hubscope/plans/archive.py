@@ -252,15 +252,19 @@ SELECT service, login, repo_id, arg_max(repo, (fetched_at, request_url, pos)) AS
 FROM x WHERE repo_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
-NORMALIZE_EVENTS_SQL = f"""
+def _events_sql(with_fetch: bool) -> str:
+    """Normalized events; ``with_fetch`` also keeps each row's request_url, fetched_at and pos."""
+    fetch = "request_url, fetched_at, pos, " if with_fetch else ""
+    return f"""
 WITH el AS {_elements('events', 'array')},
 x AS (
-  SELECT owner AS receiver, json_extract_string(e, '$.id') AS event_id, json_extract_string(e, '$.type') AS type,
+  SELECT owner AS receiver, request_url, fetched_at, pos, json_extract_string(e, '$.id') AS event_id,
+         json_extract_string(e, '$.type') AS type,
          json_extract_string(e, '$.actor.login') AS actor, json_extract_string(e, '$.repo.name') AS repo_name,
          TRY_CAST(json_extract_string(e, '$.created_at') AS TIMESTAMPTZ) AS created_at
   FROM el
 )
-SELECT receiver, event_id, coalesce(actor, 'somebody') AS who,
+SELECT receiver, {fetch}event_id, coalesce(actor, 'somebody') AS who,
        coalesce(CASE type WHEN 'CreateEvent' THEN 'created' WHEN 'DeleteEvent' THEN 'deleted'
                 WHEN 'ForkEvent' THEN 'forked' WHEN 'IssueCommentEvent' THEN 'commented on an issue on'
                 WHEN 'IssuesEvent' THEN 'opened an issue on' WHEN 'MemberEvent' THEN 'added someone to'
@@ -272,6 +276,10 @@ SELECT receiver, event_id, coalesce(actor, 'somebody') AS who,
 FROM x
 """
 
+
+NORMALIZE_EVENTS_SQL = _events_sql(False)
+NORMALIZED_EVENT_FETCHES_SQL = _events_sql(True)
+
 NORMALIZE_STARS_SQL = f"""
 WITH el AS {_elements('starred', 'array')},
 x AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscope.operators import discovery as D
+from hubscope.plans.archive import NORMALIZED_EVENT_FETCHES_SQL
 from hubscope.sources import archive as R
 from hubscope.sources.tables import read_table
 
@@ -177,3 +178,25 @@ WITH w AS ({MONTH_WINDOWS_SQL})
 SELECT r.repo_id, w.s AS window_start, w.e AS window_end
 FROM repos r JOIN w ON CAST(timezone('UTC', r.created_at) AS DATE) BETWEEN w.s AND w.e
 """
+
+
+def event_feed_pages_sql(page: int, count: int, per_page: int) -> str:
+    """Pages ``page`` to ``page + count - 1`` of each receiver's normalized events."""
+    return f"""
+WITH ev AS ({NORMALIZED_EVENT_FETCHES_SQL}),
+first AS (
+  SELECT receiver, event_id, what, occurred_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY receiver, event_id ORDER BY fetched_at, request_url, pos) AS rn FROM ev)
+  WHERE rn = 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY receiver ORDER BY occurred_at DESC, event_id) AS position FROM first
+)
+SELECT receiver, CAST(ceil(position / {per_page}) AS INTEGER) AS page, CAST(position AS INTEGER) AS position,
+       event_id, what, occurred_at
+FROM ranked
+WHERE position > {(page - 1) * per_page} AND position <= {(page + count - 1) * per_page}
+"""
+
+
+EVENT_FEED_PAGES_SQL = event_feed_pages_sql(FEED_PAGE, FEED_COUNT, FEED_PER_PAGE)
