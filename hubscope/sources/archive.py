@@ -374,6 +374,11 @@ def ingest_mr_notes(responses: DataFrame) -> DataFrame:
         "fetched_at", "request_url")
 
 
+# Columns of ``fetched_profiles``, for callers that have no fetched profiles to add.
+PROFILE_COLUMNS = ("login string, user_id bigint, type string, name string, followers_count bigint, "
+                   "created_at timestamp")
+
+
 def fetched_profiles(responses: DataFrame) -> DataFrame:
     """The latest fetched profile per login: (login, user_id, type, name, followers_count, created_at)."""
     elems = body_elements(responses, ["user"], EITHER, S.USER_ELEMENT)
