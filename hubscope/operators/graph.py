@@ -9,8 +9,8 @@ The search runs backwards from each distinct end, one level per step: the fronti
 removed with an anti join, and each newly reached node keeps the smallest next login.
 Choosing the smallest next login at every step gives the least sequence, because the
 rest of the chain from that login is already the least one. Each level is checkpointed
-so the plan does not grow with the depth, and the loop stops when a level is empty or
-at ``max_depth``. Every pair is then answered by one join.
+once, so the plan holds at most ``max_depth`` checkpointed levels and nothing is written
+twice; the loop stops when a level is empty or at ``max_depth``. Every pair is then answered by one join.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ def reach_ends(follows: DataFrame, ends: DataFrame, max_depth: int = 6) -> DataF
     edges = follows.select("follower", "followee").distinct()
     frontier = cut_lineage(ends.select("end").distinct().select(
         "end", F.col("end").alias("node"), F.lit(0).alias("hops"), F.col("end").alias("path")))
-    reached = frontier
+    # Each level is written once; the reached set is the union of the written levels.
+    levels = [frontier]
     for depth in range(1, max_depth + 1):
+        reached = _union(levels)
         step = frontier.join(edges, frontier["node"] == edges["followee"]).select(
             "end", F.col("follower").alias("node"), F.col("followee").alias("next"), F.col("path").alias("rest"))
         step = step.join(reached.select("end", "node"), ["end", "node"], "left_anti")
@@ -39,9 +41,16 @@ def reach_ends(follows: DataFrame, ends: DataFrame, max_depth: int = 6) -> DataF
         level = cut_lineage(level)
         if level.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(level))
+        levels.append(level)
         frontier = level
-    return reached
+    return _union(levels)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def follow_paths(follows: DataFrame, pairs: DataFrame, max_depth: int = 6) -> DataFrame:
