@@ -203,6 +203,22 @@ FROM (SELECT *, coalesce(nullif(branch, ''), 'master') AS b FROM el WHERE repo_i
 GROUP BY 1, 2
 """
 
+INGEST_PROJECT_ACTIVITY_SQL = f"""
+WITH el AS {_elements('project_commits', 'array')},
+x AS (
+  SELECT TRY_CAST(nullif(regexp_extract(request_url, '/projects/([0-9]+)', 1), '') AS BIGINT) AS project_id,
+         json_extract_string(e, '$.id') AS commit_id, json_extract_string(e, '$.title') AS title,
+         json_extract_string(e, '$.author_name') AS author,
+         TRY_CAST(json_extract_string(e, '$.created_at') AS TIMESTAMPTZ) AS created_at, fetched_at, request_url, pos
+  FROM el
+)
+SELECT project_id, commit_id, arg_max(title, (fetched_at, request_url, pos)) AS title,
+       arg_max(author, (fetched_at, request_url, pos)) AS author,
+       arg_max(created_at, (fetched_at, request_url, pos)) AS created_at
+FROM x WHERE project_id IS NOT NULL AND commit_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
 INGEST_FOLLOWS_SQL = f"""
 WITH el AS (SELECT * FROM {_elements('followers', 'array')} UNION ALL SELECT * FROM {_elements('following', 'array')}),
 x AS (SELECT entity, owner, json_extract_string(e, '$.login') AS login FROM el)
