@@ -219,6 +219,14 @@ FROM x WHERE project_id IS NOT NULL AND commit_id IS NOT NULL
 GROUP BY 1, 2
 """
 
+INGEST_READMES_SQL = f"""
+WITH el AS {_elements('readme', 'object')},
+latest AS (SELECT repo_id, arg_max(e, (fetched_at, request_url)) AS e FROM el WHERE repo_id IS NOT NULL GROUP BY 1)
+SELECT repo_id, json_extract_string(e, '$.sha') AS sha,
+       try(decode(from_base64(regexp_replace(json_extract_string(e, '$.content'), '\\s+', '', 'g')))) AS text
+FROM latest
+"""
+
 INGEST_FOLLOWS_SQL = f"""
 WITH el AS (SELECT * FROM {_elements('followers', 'array')} UNION ALL SELECT * FROM {_elements('following', 'array')}),
 x AS (SELECT entity, owner, json_extract_string(e, '$.login') AS login FROM el)
