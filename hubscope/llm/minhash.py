@@ -33,6 +33,7 @@ MIN_PERCENT = 80
 
 _SEED = 7
 _SECOND_SEED = 0x5851F42D4C957F2D
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def shingle_sets(piece: TextSlice, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +53,7 @@ def shingle_sets(piece: TextSlice, size: int = SHINGLE_WORDS) -> tuple[np.ndarra
     value = np.concatenate([whole[inside], np.array(
         [window_hashes(hashes[borders[i]:borders[i + 1]], borders[i + 1] - borders[i])[0] for i in short],
         dtype=np.uint64)])
-    order = np.lexsort((value, doc))
+    order = np.argsort((doc.astype(np.uint64) << np.uint64(48)) | (value >> np.uint64(16)))
     doc, value = doc[order], value[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
@@ -63,13 +64,10 @@ def signatures(doc: np.ndarray, value: np.ndarray, count: int, bins: int) -> np.
     """One row of ``bins`` minima for each of ``count`` sets; rows of empty sets are all zero."""
     spread = mix(value + np.uint64(_SEED))
     cell = doc * bins + ((spread >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-    order = np.lexsort((spread, cell))
-    cell, spread = cell[order], spread[order]
-    first = np.ones(len(cell), bool)
-    first[1:] = cell[1:] != cell[:-1]
-    out, filled = np.zeros(count * bins, np.uint64), np.zeros(count * bins, bool)
-    out[cell[first]], filled[cell[first]] = spread[first], True
-    out, filled = out.reshape(count, bins), filled.reshape(count, bins)
+    out = np.full(count * bins, _NONE, np.uint64)
+    np.minimum.at(out, cell, spread)
+    filled = (out != _NONE).reshape(count, bins)
+    out = np.where(out == _NONE, np.uint64(0), out).reshape(count, bins)
     lenders = np.array([np.random.default_rng([_SEED, b]).permutation(bins) for b in range(bins)])
     row, column = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
     for turn in range(bins):
