@@ -54,10 +54,14 @@ def in_year(ts: Column | str, year: int) -> Column:
     return (col >= lo) & (col < hi)
 
 
+#: A full date, a full time and an offset, as RFC 3339 asks for.
+RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+
+
 def parse_rfc3339(text: Column | str) -> Column:
-    """Timestamp from RFC 3339 text; NULL when the text does not parse."""
+    """Timestamp from RFC 3339 text; NULL when the text does not parse or misses a part."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(col)
+    return F.when(col.rlike(RFC3339), F.try_to_timestamp(col))
 
 
 def whole_days_between(later: Column, earlier: Column) -> Column:

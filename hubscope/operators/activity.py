@@ -51,6 +51,12 @@ def comment_count(notes: Column) -> Column:
     return F.coalesce(F.size(kept), F.lit(0)).cast("bigint")
 
 
+def counted_comments(notes: Column) -> Column:
+    """The review comments of a notes array as (author, note), in its order."""
+    kept = F.filter(notes, lambda n: ~is_system_note(n["body"]))
+    return F.coalesce(F.transform(kept, lambda n: F.struct(n["author"].alias("author"), n["body"].alias("note"))), F.array())
+
+
 def mr_comment_counts(merge_requests: DataFrame, enabled: bool = True) -> DataFrame:
     """(mr_id, comments, has_comments); all zero when counting is disabled."""
     comments = comment_count(F.col("notes")) if enabled else F.lit(0).cast("bigint")

@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from hubscope.session import cut_lineage
 
-MAX_DEPTH = 64
 
 
 def _path_type(dtype: DataType, parts: Sequence[str]) -> DataType | None:
@@ -114,7 +113,7 @@ def leaf_path_patterns(responses: DataFrame) -> DataFrame:
                       .filter(F.col("v").isNotNull())
                       .select("entity", "request_url", "fetched_at", F.lit(None).cast("string").alias("path"), "v"))
     leaves = []
-    for _ in range(MAX_DEPTH):
+    while True:
         typed = level.select("entity", "request_url", "fetched_at", "path",
                              F.try_variant_get("v", "$", "map<string,variant>").alias("m"),
                              F.try_variant_get("v", "$", "array<variant>").alias("a"))
@@ -132,8 +131,6 @@ def leaf_path_patterns(responses: DataFrame) -> DataFrame:
         level = cut_lineage(from_objects.unionByName(from_arrays))
         if level.isEmpty():
             break
-    else:
-        raise ValueError(f"JSON nested deeper than {MAX_DEPTH} levels")
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)

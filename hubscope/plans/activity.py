@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscope.operators import activity as G
-from hubscope.session import output_path
+from hubscope.session import run_path
 from hubscope.sources.tables import read_table
 
 YEAR = 2024
@@ -77,12 +77,13 @@ def write_group_activity_report(projects: DataFrame, commits: DataFrame, merge_r
     top_p = G.top_project_contributors(commits, year, n)
     top_g = G.top_group_contributors(commits, projects, year, n)
     mrs = G.merge_requests_in_year(merge_requests, projects, year).join(
-        G.mr_comment_counts(merge_requests), "mr_id")
+        merge_requests.select("mr_id", G.comment_count(F.col("notes")).alias("comments"),
+                              G.counted_comments(F.col("notes")).alias("review_comments")), "mr_id")
 
     top_p_docs = top_p.groupBy("project_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "author", "commits"))).alias("top10"))
     mr_docs = mrs.groupBy("project_id").agg(F.sort_array(F.collect_list(
-        F.struct("rank", "mr_id", "iid", "title", "state", "created_at", "url", "comments"))).alias("mr_list"))
+        F.struct("rank", "mr_id", "iid", "title", "state", "created_at", "url", "comments", "review_comments"))).alias("mr_list"))
     project_docs = (summary.join(top_p_docs, "project_id", "left").join(mr_docs, "project_id", "left")
                            .join(projects.select("project_id", "group_name", "web_url"), "project_id"))
     project_docs = project_docs.select(
@@ -109,7 +110,7 @@ def write_group_activity_report(projects: DataFrame, commits: DataFrame, merge_r
 
 
 def group_activity_report_job(spark: SparkSession, tables: str) -> DataFrame:
-    return write_group_activity_report(*_tables(spark, tables), YEAR, output_path(spark, "group_activity_report"))
+    return write_group_activity_report(*_tables(spark, tables), YEAR, run_path(spark, "group_activity_report"))
 
 
 # --- the same results stated in SQL ---------------------------------------------------

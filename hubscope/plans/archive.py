@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscope.sources import archive as R
-from hubscope.session import output_path
+from hubscope.session import run_path
 from hubscope.sources.tables import read_table, write_table
 
 AS_OF = "2026-07-01T00:00:00Z"
@@ -21,7 +21,7 @@ def ingest_repos_job(spark: SparkSession, tables: str) -> DataFrame:
     rejects = R.reject_rows(responses.filter(F.col("entity").isin("repo", "repo_list")))
     write_table(rejects.select("request_url", "entity", "reason").unionByName(
         R.repo_element_rejects(responses).select("request_url", "entity", "reason")),
-        output_path(spark, "ingest_repos", "rejects"))
+        run_path(spark, "ingest_repos", "rejects"))
     repos = R.ingest_repos(responses)
     return repos.select("repo_id", "full_name", "owner_login", "language", "stargazers_count", "fork", "created_at")
 
@@ -66,7 +66,7 @@ def ingest_branch_heads_job(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_project_activity_job(spark: SparkSession, tables: str) -> DataFrame:
     """Commit rows are returned; note rows and rejected pages are written beside them."""
     responses = _responses(spark, tables)
-    base = output_path(spark, "ingest_project_activity")
+    base = run_path(spark, "ingest_project_activity")
     write_table(R.ingest_mr_notes(responses), f"{base}/mr_notes")
     write_table(R.reject_rows(responses.filter(F.col("entity").isin("project_commits", "mr_notes"))),
                 f"{base}/rejects")
@@ -149,7 +149,7 @@ def ingest_api_archive(responses: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_api_archive_job(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_api_archive(_responses(spark, tables), output_path(spark, "ingest_api_archive"))
+    return ingest_api_archive(_responses(spark, tables), run_path(spark, "ingest_api_archive"))
 
 
 # --- the same results stated in SQL ---------------------------------------------------

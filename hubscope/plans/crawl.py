@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hubscope.operators import crawl as K
 from hubscope.operators.reshape import leaf_path_patterns
-from hubscope.session import output_path
+from hubscope.session import run_path
 from hubscope.sources.tables import read_table, write_table
 
 API_PREFIX = "https://api.code.example.com/"
@@ -33,7 +33,7 @@ def crawl_frontier(spark: SparkSession, keys: DataFrame, candidates: DataFrame,
 
 def crawl_frontier_job(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_frontier(spark, _keys(spark, tables), read_table(spark, tables, "repos"),
-                          output_path(spark, "crawl_frontier"))
+                          run_path(spark, "crawl_frontier"))
 
 
 def leaf_path_patterns_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,7 +56,11 @@ def event_feed_pages_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def recently_updated_repos_job(spark: SparkSession, tables: str) -> DataFrame:
-    return D.recently_updated_repos(read_table(spark, tables, "repos"), "owner", 1, 100)
+    return D.recently_updated_repos(read_table(spark, tables, "repos"), 1, 100)
+
+
+def starred_repo_updates_job(spark: SparkSession, tables: str) -> DataFrame:
+    return D.starred_repo_updates(read_table(spark, tables, "user_repos"), read_table(spark, tables, "repos"), 1, 100)
 
 
 def fingerprint_records_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,6 +130,14 @@ SELECT owner_login, CAST(position AS INTEGER) AS position, repo_id, updated_at F
 ) WHERE position <= 100
 """
 
+STARRED_REPO_UPDATES_SQL = """
+SELECT login, CAST(position AS INTEGER) AS position, repo_id, updated_at FROM (
+  SELECT login, repo_id, updated_at,
+         row_number() OVER (PARTITION BY login ORDER BY updated_at DESC, repo_id) AS position
+  FROM (SELECT DISTINCT login, repo FROM user_repos WHERE relation = 'starred') u JOIN repos r ON r.full_name = u.repo
+) WHERE position <= 100
+"""
+
 FIND_TREE_PATHS_SQL = """
 WITH t AS (
   SELECT repo_id, arg_max(body, (fetched_at, request_url)) AS body FROM responses

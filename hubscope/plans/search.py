@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubscope.operators import search as X
-from hubscope.session import output_path
+from hubscope.session import run_path
 from hubscope.sources.tables import read_table, write_table
 
 
@@ -21,7 +21,7 @@ def build_search_index_job(spark: SparkSession, tables: str) -> DataFrame:
 def search_catalog(spark: SparkSession, tables: str, queries: DataFrame, n: int = 10) -> DataFrame:
     """Write the postings of the live catalog, then answer ``queries`` from the written table."""
     stars, bridge, tags = _catalog(spark, tables)
-    path = output_path(spark, "catalog_search", "postings")
+    path = run_path(spark, "catalog_search", "postings")
     write_table(X.build_search_index(stars, bridge, tags), path)
     return X.search_stars(spark.read.parquet(path), stars, queries, n)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hubscope.plans.archive import NORMALIZE_EVENTS_SQL
 from hubscope.plans.maintenance import STAR_CATALOG_SYNC_SQL
 from hubscope.session import output_path
-from hubscope.sources.tables import read_table
+from hubscope.sources.tables import read_table, table_path
 from hubscope.streaming.event_feed import run_event_feed
 from hubscope.streaming.sources import archive_stream
 from hubscope.streaming.star_sync import run_star_sync
@@ -24,13 +24,13 @@ def _work(spark: SparkSession, job: str, tables: str) -> str:
 
 
 def stream_star_sync_job(spark: SparkSession, tables: str) -> DataFrame:
-    stream = archive_stream(spark, tables, "responses.parquet")
+    stream = archive_stream(spark, table_path(tables, "responses"))
     stars, bridge, tags = (read_table(spark, tables, n) for n in ("stars", "star_tags", "tags"))
     return run_star_sync(spark, stream, stars, bridge, tags, _work(spark, "stream_star_sync", tables), AS_OF)
 
 
 def stream_event_feed_job(spark: SparkSession, tables: str) -> DataFrame:
-    stream = archive_stream(spark, tables, "responses.parquet")
+    stream = archive_stream(spark, table_path(tables, "responses"))
     return run_event_feed(spark, stream, _work(spark, "stream_event_feed", tables), AS_OF)
 
 

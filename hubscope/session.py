@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
 
 
+def run_path(spark: SparkSession, job: str, *parts: str) -> str:
+    """Folder of one run of a job.
+
+    Results are read lazily from what a job wrote, so no later run may replace those files.
+    """
+    return output_path(spark, job, uuid.uuid4().hex, *parts)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return the re-read frame.
 

@@ -34,6 +34,8 @@ ENTITY_SHAPES: dict[str, tuple[str, str]] = {
     "branch": (OBJECT, S.BRANCH_BODY),
     "followers": (ARRAY, S.ACCOUNT_ELEMENT),
     "following": (ARRAY, S.ACCOUNT_ELEMENT),
+    # The elements differ between services; any array will do.
+    "starred": (ARRAY, "variant"),
     "events": (ARRAY, S.EVENT_ELEMENT),
     "project_commits": (ARRAY, S.PROJECT_COMMIT_ELEMENT),
     "mr_notes": (ARRAY, S.MR_NOTE_ELEMENT),

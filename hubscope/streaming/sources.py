@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hubscope.sources.schemas import table_schema
 
 
-def archive_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archived replies (``responses`` schema) as a stream of the Parquet files in
-    ``folder`` whose names match ``pattern``, oldest files first."""
-    reader = spark.readStream.schema(table_schema("responses")).option("pathGlobFilter", pattern)
+def archive_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archived replies (``responses`` schema) as a stream of the files of ``table``, oldest first.
+
+    The table may be a folder of part files or a single file. The pattern matches either, which a plain
+    path of a stream does not.
+    """
+    reader = spark.readStream.schema(table_schema("responses"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{table.rstrip('/')}*")
