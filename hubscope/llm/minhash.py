@@ -8,7 +8,8 @@ agree in a whole band meet in a bucket.
 
 A bucket proposes one link from each member to its smallest member, never all pairs. Every proposal is
 confirmed on the full sets. Members that the first links leave apart are compared once more across the
-groups found so far, so that a bucket loses no link between different groups.
+groups found so far, through the rarest shingles they share, so that a bucket loses no link between
+different groups.
 """
 
 from __future__ import annotations
@@ -125,6 +126,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             .filter(100 * shared >= min_percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
+def pairs_across_groups(apart: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that may be similar enough; no pair that is gets lost.
+
+    ``apart`` holds ``id`` and ``group``. All sets are put in one order: first the shingles that no second
+    group has, then the others from the rarest on. The first shingle that two sets share bounds what they
+    can share from there on, so similar sets share one near their beginnings, where shingles are rare.
+    Only those beginnings are joined. One side of the join leaves out the largest group of each shingle,
+    so a large group never meets itself.
+    """
+    listed = sets.join(apart, "id").select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = listed.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    ordered = (listed.join(shared, "shingle").groupBy("id", "group", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+               .withColumn("before", F.col("n") - F.size("common")))
+    wanted = F.floor(F.col("n") * (100 - min_percent) / 100).cast("int") + 1 - F.col("before")
+    begin = stored(ordered.select("id", "group", "n", "before", F.posexplode(F.slice("common", 1, F.greatest(wanted, F.lit(0)))))
+                   .select("id", "group", "n", (F.col("before") + F.col("pos")).alias("place"), "col.shingle"), "beginnings")
+
+    largest = (begin.groupBy("shingle", "group").agg(F.count("*").alias("members"))
+               .groupBy("shingle").agg(F.max(F.struct("members", "group")).alias("most"), F.count("*").alias("groups"))
+               .filter("groups > 1").select("shingle", F.col("most.group").alias("largest")))
+    one = begin.join(largest, "shingle").filter("group <> largest").alias("one")
+    other = begin.alias("other")
+    can_share = F.least(F.expr("one.n - one.place"), F.expr("other.n - other.place"))
+    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.group") != F.col("other.group"))
+                     & ((100 + min_percent) * can_share >= min_percent * F.expr("one.n + other.n")))
+            .select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, bands: int = BANDS, band_bins: int = BAND_BINS,
                     min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -160,14 +191,10 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
 
     # Where a bucket still holds several groups, its members are compared across them.
     grouped = buckets.join(groups, buckets.class_id == groups.node, "left").select(
-        "band", "class_id", F.coalesce("component", "class_id").alias("group"))
+        "band", F.col("class_id").alias("id"), F.coalesce("component", "class_id").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    apart = stored(grouped.join(mixed.select("band"), "band"), "apart")
-    other = apart.select("band", F.col("class_id").alias("b"), F.col("group").alias("other"))
-    across = (apart.join(other, "band").filter("group < other")
-              .select(F.greatest("class_id", "b").alias("a"), F.least("class_id", "b").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = stored(_confirmed(across, sets, min_percent), "links")
+    apart = grouped.join(mixed, "band", "left_semi").select("id", "group").distinct()
+    more = stored(_confirmed(pairs_across_groups(stored(apart, "apart"), sets, min_percent), sets, min_percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
