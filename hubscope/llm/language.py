@@ -3,25 +3,34 @@
 For every language, a model of four-character sequences gives each character a probability from the three
 before it. Sequences that were never seen fall back to shorter ones, weighted by how many different
 characters a context allows. A text belongs to the language whose model needs the fewest bits per
-character. Models are sorted arrays of packed sequences, so a lookup is a binary search.
+character. Models are sorted arrays of packed sequences, so a lookup is a binary search. They keep every
+sequence, however rare, and lie in the shared folder in parts that a worker loads as it needs them.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import OrderedDict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubscope.llm.stored import new_folder, stored
 from hubscope.llm.textarrays import TextSlice, found_in, letter_table, text_slices
 
 ORDER = 4
-#: A model keeps a sequence that makes up this share of its language, which bounds the size of a model.
-MIN_SHARE = 1e-6
+#: Values in one file of a model, on average.
+PART_VALUES = 2_000_000
+#: Bytes of a model that a worker holds in memory; it reads other parts again when it needs them.
+MAX_HELD_BYTES = 256 << 20
 #: Distinct sequences that a task gathers before it passes them on.
 MAX_GATHERED = 2_000_000
 #: A text is doubtful if it needs more bits per character than this many standard deviations above the
@@ -95,24 +104,58 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(summed())
 
 
+@dataclass(frozen=True)
+class ModelPart:
+    """A file of sorted sequences, each with a value per language; ``first`` is the smallest of them."""
+
+    first: int
+    path: str
+    rows: int
+
+
+_held: OrderedDict[str, tuple[np.ndarray, np.ndarray]] = OrderedDict()
+
+
+def _loaded(part: ModelPart) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences and values of a part; a worker remembers those it used last."""
+    if part.path not in _held:
+        store, path = fs.FileSystem.from_uri(part.path)
+        with store.open_input_stream(path) as source:
+            data = source.read()
+        _held[part.path] = np.frombuffer(data, np.int64, part.rows), np.frombuffer(data, float, offset=8 * part.rows).reshape(part.rows, -1)
+        while len(_held) > 1 and sum(x.nbytes + y.nbytes for x, y in _held.values()) > MAX_HELD_BYTES:
+            _held.popitem(last=False)
+    _held.move_to_end(part.path)
+    return _held[part.path]
+
+
 @dataclass
 class LanguageModel:
-    """``direct[k]`` and ``fallback[k]``: sorted sequences of k + 1 characters with a value per language."""
+    """``direct[k]`` and ``fallback[k]``: the parts, in order, that hold the sequences of k + 1 characters or their contexts."""
 
     languages: list[str]
-    direct: list[tuple[np.ndarray, np.ndarray]]
-    fallback: list[tuple[np.ndarray, np.ndarray]]
+    direct: list[list[ModelPart]]
+    fallback: list[list[ModelPart]]
     limit: np.ndarray
 
+    def _values(self, parts: list[ModelPart], keys: np.ndarray, missing: float) -> np.ndarray:
+        out = np.full((len(keys), len(self.languages)), missing)
+        keys = keys.view(np.int64)
+        holder = np.searchsorted(np.array([p.first for p in parts[1:]], np.int64), keys, side="right")
+        for i in np.unique(holder) if parts else ():
+            rows = np.flatnonzero(holder == i)
+            known_keys, values = _loaded(parts[i])
+            at, known = found_in(keys[rows], known_keys)
+            out[rows[known]] = values[at[known]]
+        return out
+
     def bits(self, packed: np.ndarray) -> np.ndarray:
         """Bits that each language needs for the last character of each sequence."""
         chance = np.full((len(packed), len(self.languages)), 1.0 / 0x10000)
         for k in range(ORDER):
             gram = packed if k + 1 == ORDER else packed & _U((1 << 16 * (k + 1)) - 1)
-            at, known = found_in(gram >> _U(16), self.fallback[k][0])
-            chance *= np.where(known[:, None], self.fallback[k][1][at] if len(self.fallback[k][1]) else 1.0, 1.0)
-            at, known = found_in(gram, self.direct[k][0])
-            chance[known] += self.direct[k][1][at[known]]
+            chance *= self._values(self.fallback[k], gram >> _U(16), 1.0)
+            chance += self._values(self.direct[k], gram, 0.0)
         return -np.log2(chance)
 
     def text_bits(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -125,35 +168,66 @@ class LanguageModel:
         return size, total / np.maximum(size, 1)[:, None]
 
 
-def learn_languages(texts: DataFrame) -> LanguageModel:
-    """Count the sequences of all ``texts`` (``lang``, ``text``; rows without either are left out) and smooth them."""
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """Values of all sequences and contexts: table ``2 * k`` is ``direct[k]`` of the model, the next one ``fallback[k]``."""
+    tables = []
+    for k in reversed(range(ORDER)):
+        rates = (counts.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+                 .selectExpr("lang", "greatest(0.1D, least(0.9D, once / greatest(once + 2 * twice, 1))) AS discount"))
+        seen = counts.withColumn("context", F.shiftrightunsigned("gram", 16)).join(F.broadcast(rates), "lang")
+        total = F.sum("n").over(Window.partitionBy("lang", "context"))
+        tables.append(seen.select(F.lit(2 * k).alias("part_of"), "lang", "gram", ((F.col("n") - F.col("discount")) / total).alias("value")))
+        tables.append(seen.groupBy("lang", "context").agg((F.first("discount") * F.count("*") / F.sum("n")).alias("value"))
+                      .select(F.lit(2 * k + 1).alias("part_of"), "lang", F.col("context").alias("gram"), "value"))
+        if k:
+            # A shorter sequence counts by the different characters that come before it.
+            counts = stored(counts.groupBy("lang", F.col("gram").bitwiseAND(F.lit((1 << 16 * k) - 1)).alias("gram"))
+                            .agg(F.count("*").alias("n")), "sequences")
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _parts_written(folder: str, languages: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not sum(map(len, rows)):
+            return
+        rows = pa.Table.from_batches(rows)
+        part_of, gram, value = (rows.column(x).to_numpy() for x in ("part_of", "gram", "value"))
+        lang = pc.index_in(rows.column("lang"), pa.array(languages)).to_numpy()
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        for table in np.unique(part_of):
+            own = part_of == table
+            keys, at = np.unique(gram[own], return_inverse=True)
+            values = np.full((len(keys), len(languages)), float(table % 2))
+            values[at, lang[own]] = value[own]
+            name = uuid.uuid4().hex
+            with store.open_output_stream(f"{root}/{name}") as sink:
+                sink.write(keys.tobytes())
+                sink.write(values.tobytes())
+            yield pa.record_batch([pa.array([table], pa.int32()), pa.array(keys[:1]), pa.array([name]), pa.array([len(keys)], pa.int64())],
+                                  names=["part_of", "first", "name", "rows"])
+    return run
+
+
+def learn_languages(texts: DataFrame, *, part_values: int = PART_VALUES) -> LanguageModel:
+    """Count the sequences of all ``texts`` (``lang``, ``text``; rows without either are left out) and smooth them.
+
+    The model keeps every sequence, in files of about ``part_values`` values below the shared folder.
+    """
     known = texts.select("lang", "text").filter("lang is not null and text is not null")
-    counts = known.mapInArrow(_gathered, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "lang").filter(F.col("n") >= MIN_SHARE * F.col("total")).drop("total").toPandas()
-    languages = sorted(kept["lang"].unique())
+    counts = stored(known.mapInArrow(_gathered, "lang string, gram long, n long").groupBy("lang", "gram")
+                    .agg(F.sum("n").alias("n")), "sequences")
+    languages = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
     index = {x: i for i, x in enumerate(languages)}
-    lang, gram = kept["lang"].map(index).to_numpy(np.int64), kept["gram"].to_numpy(np.int64).view(np.uint64)
-    frame = pd.DataFrame({"lang": lang, "gram": gram, "n": kept["n"].to_numpy(float)})
-    direct, fallback = [], []
-    for k in reversed(range(ORDER)):
-        frame["context"] = frame["gram"].to_numpy(np.uint64) >> _U(16)
-        once = frame.groupby("lang")["n"].agg(lambda n: (n == 1).sum()).reindex(range(len(languages)), fill_value=0)
-        twice = frame.groupby("lang")["n"].agg(lambda n: (n == 2).sum()).reindex(range(len(languages)), fill_value=0)
-        discount = np.clip((once / (once + 2 * twice).clip(lower=1)).to_numpy(), 0.1, 0.9)
-        by = frame.groupby(["lang", "context"])["n"]
-        total, off = by.transform("sum").to_numpy(), discount[frame["lang"]]
-        direct.append(_table(frame["gram"].to_numpy(np.uint64), frame["lang"].to_numpy(),
-                             (frame["n"].to_numpy() - off) / total, len(languages), 0.0))
-        contexts = by.agg(["sum", "size"]).reset_index()
-        fallback.append(_table(contexts["context"].to_numpy(np.uint64), contexts["lang"].to_numpy(),
-                               discount[contexts["lang"]] * contexts["size"].to_numpy() / contexts["sum"].to_numpy(),
-                               len(languages), 1.0))
-        # A shorter sequence counts by the different characters that come before it.
-        frame["gram"] = frame["gram"].to_numpy(np.uint64) & _U((1 << 16 * k) - 1)
-        frame = frame.groupby(["lang", "gram"]).size().rename("n").astype(float).reset_index()
-    model = LanguageModel(languages, direct[::-1], fallback[::-1], np.full(len(languages), np.inf))
+    model = LanguageModel(languages, [[] for _ in range(ORDER)], [[] for _ in range(ORDER)], np.full(len(languages), np.inf))
     if languages:
+        values, folder = stored(_smoothed(counts), "smoothed"), new_folder(texts.sparkSession, "language-model")
+        parts = values.repartitionByRange(-(-values.count() * (len(languages) + 1) // part_values), "part_of", "gram").mapInArrow(
+            _parts_written(folder, languages), "part_of int, first long, name string, rows long")
+        for row in sorted(parts.collect()):
+            (model.fallback if row["part_of"] % 2 else model.direct)[row["part_of"] // 2].append(
+                ModelPart(row["first"], f"{folder}/{row['name']}", row["rows"]))
         spread = known.mapInArrow(_spread(model), "lang string, bits double").groupBy("lang").agg(
             F.avg("bits").alias("mean"), F.stddev_pop("bits").alias("deviation")).collect()
         for row in spread:
@@ -162,13 +236,6 @@ def learn_languages(texts: DataFrame) -> LanguageModel:
     return model
 
 
-def _table(key: np.ndarray, lang: np.ndarray, value: np.ndarray, languages: int, missing: float) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(key, return_inverse=True)
-    out = np.full((len(distinct), languages), missing)
-    out[at, lang] = value
-    return distinct, out
-
-
 def _spread(model: LanguageModel):
     """Bits per character of one in sixteen training texts under the model of their own language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
