@@ -237,10 +237,9 @@ def learn_languages(texts: DataFrame, *, part_values: int = PART_VALUES) -> Lang
 
 
 def _spread(model: LanguageModel):
-    """Bits per character of one in sixteen training texts under the model of their own language."""
+    """Bits per character of all training texts under the model of their own language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.take(pa.array(np.arange(0, len(batch), 16)))
             for piece in text_slices(batch.column(1)):
                 size, bits = model.text_bits(piece)
                 langs = batch.column(0).slice(piece.first, len(piece))
