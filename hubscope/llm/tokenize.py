@@ -3,7 +3,8 @@
 A byte-pair tokenizer first cuts a text into pieces (words, digits, punctuation) and then encodes each
 piece alone. Corpora repeat their pieces endlessly, so texts are cut here at borders where the tokenizer
 would cut as well, the tokenizer encodes the pieces it has not seen, and the ids of each text are
-gathered from those of its pieces.
+gathered from those of its pieces. The tokenizer's added tokens, such as ``<|endoftext|>``, are pieces of
+their own wherever a text holds them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ MAX_REMEMBERED = 2_000_000
 #: Plain words that are encoded in one call of the tokenizer.
 WORDS_A_CALL = 64
 
-_LETTER, _DIGIT, _MARK, _SPACE, _UNSURE = range(1, 6)
+_LETTER, _DIGIT, _MARK, _SPACE, _UNSURE, _ADDED = range(1, 7)
 
 
 @cache
@@ -47,7 +48,8 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = [np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in added if t]
         size = self.tokenizer.get_vocab_size()
         self.closes_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self._forget()
@@ -84,15 +86,36 @@ class PieceEncoder:
         self.count = np.concatenate([self.count, count])[order]
         self.ids = np.concatenate([self.ids, ids])
 
+    def _added_tokens(self, piece: TextSlice) -> list[tuple[int, int]]:
+        """Start and end of every added token in the texts; of those that overlap, the first and then the longest."""
+        found = []
+        for token in self.added:
+            at = np.flatnonzero(piece.codes[:max(0, len(piece.codes) - len(token) + 1)] == token[0])
+            for k in range(1, len(token)):
+                at = at[piece.codes[at + k] == token[k]]
+            text = np.searchsorted(piece.offsets, at, side="right")
+            at = at[text == np.searchsorted(piece.offsets, at + len(token) - 1, side="right")]
+            found += [(a, a + len(token)) for a in at.tolist()]
+        out, last = [], 0
+        for start, end in sorted(found, key=lambda x: (x[0], -x[1])):
+            if start >= last:
+                out.append((start, end))
+                last = end
+        return out
+
     def encode(self, piece: TextSlice, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each closed by ``end_id``, and the borders between them."""
         kind = _kinds()[piece.codes]
-        cut = np.zeros(len(kind), bool)
+        added = self._added_tokens(piece)
+        for start, end in added:
+            kind[start:end] = _ADDED
+        cut = np.zeros(len(kind) + 1, bool)
         # A single apostrophe stays with the letters after it, for endings such as 's.
-        cut[1:] = (kind[1:] != kind[:-1]) & (kind[1:] != _UNSURE) & (kind[:-1] != _UNSURE)
+        cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] != _UNSURE) & (kind[:-1] != _UNSURE)
         quote = np.flatnonzero((piece.codes[:-1] == 0x27) & (kind[1:] == _LETTER)) if len(kind) else np.zeros(0, np.int64)
         cut[quote + 1] = False
-        parts = runs(kind != _SPACE, piece.offsets, cut)
+        cut[[x for borders in added for x in borders]] = True
+        parts = runs(kind != _SPACE, piece.offsets, cut[:-1])
         # Capitals count as their small letters, as they do for the tokenizer.
         capital = (kind == _LETTER) & ((piece.codes <= 0x5A) | ((piece.codes >= 0xC0) & (piece.codes <= 0xDE)))
         codes = np.where(capital, piece.codes + np.uint32(32), piece.codes)
