@@ -123,12 +123,15 @@ def pack_documents(documents: DataFrame, tokenizer: str, *, window: int = WINDOW
     pieces = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _cut(tokenizer, window, end_id),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
-    groups = max(1, -(-pieces.filter(F.col("length") < window).count() // group_pieces))
-    # A full window needs no partner, so its group only numbers it; rests meet in their group.
-    return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "ids_crc32", "start"), F.lit(groups)))
-            .groupBy("group").applyInArrow(
-                _packed(window), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                                 "sequence_id long, offset long"))
+    full, rests = pieces.filter(F.col("length") == window), pieces.filter(F.col("length") < window)
+    groups = max(1, -(-rests.count() // group_pieces))
+    packed = (rests.withColumn("group", F.pmod(F.xxhash64("doc_id", "ids_crc32", "start"), F.lit(groups)))
+              .groupBy("group").applyInArrow(
+                  _packed(window), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+                                   "sequence_id long, offset long"))
+    # A full window needs no partner: it is numbered where it lies, beyond the numbers of all groups.
+    return packed.unionByName(full.withColumn("sequence_id", F.lit(groups << 32) + F.monotonically_increasing_id())
+                              .withColumn("offset", F.lit(0).cast("long")))
 
 
 def pack_texts(documents: DataFrame, tokenizer: str, *, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
