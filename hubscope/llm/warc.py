@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import json
 import struct
 import uuid
@@ -142,7 +143,10 @@ def _headers(block: bytes) -> dict[str, str]:
 
 
 def read_record(data: bytes) -> dict:
-    """The facts of one compressed record: ids, type, payload and what its headers say about it."""
+    """The facts of one compressed record: ids, type and payload.
+
+    Size and digest of a response are measured on its payload; a revisit has none, so its headers give them.
+    """
     head, block = gzip.decompress(data).split(b"\r\n\r\n", 1)
     head = _headers(head)
     http, payload = block[:int(head["content-length"])].split(b"\r\n\r\n", 1)
@@ -151,10 +155,13 @@ def read_record(data: bytes) -> dict:
         name = text and text.rpartition(":")[2].rstrip(">")
         return int(name) if name and name != "None" else None
 
+    if head["warc-type"] == "response":
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    else:
+        size = int(_headers(http)["content-length"])
+        digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
     return {"page_id": page(head["warc-record-id"]), "url": head["warc-target-uri"], "record_type": head["warc-type"],
-            "payload_bytes": int(_headers(http)["content-length"]), "payload": payload,
-            "payload_digest": base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex(),
-            "refers_to": page(head.get("warc-refers-to"))}
+            "payload_bytes": size, "payload": payload, "payload_digest": digest, "refers_to": page(head.get("warc-refers-to"))}
 
 
 def _read(folder: str):
