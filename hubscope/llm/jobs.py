@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubscope.llm.alignment import align_documents
+from hubscope.llm.divergence import source_divergence
 from hubscope.llm.language import identify_languages, learn_languages
 from hubscope.llm.minhash import near_duplicates
+from hubscope.llm.notices import find_notices, notice_digest
 from hubscope.llm.packing import pack_documents
 from hubscope.llm.pieces import encoding_digests
 from hubscope.llm.quality import judge_quality
@@ -90,3 +93,19 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
     return (score_toxicity(documents, model)
             .select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", "predicted"))
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tokens of a byte-level tokenizer and of a SentencePiece model cover the same bytes of every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_documents(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def licence_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in every document, with the places of the plain phrases."""
+    return notice_digest(find_notices(_table(spark, tables_dir, "documents")))
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their word use, and by which terms."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
