@@ -44,7 +44,7 @@ BLOCK_CHARS = 1 << 24
 #: Parts that are encoded in one call of the tokenizers.
 PARTS_A_CALL = 64
 #: Distinct parts that a worker remembers; it starts anew beyond them, which bounds its memory.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 500_000
 
 SPACE = "▁"
 #: Stands for a part whose tokens do not give its bytes back.
@@ -233,7 +233,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _summaries(paths: tuple[str, str], written: bool):
-    """Summarise texts, or groups as ``Aligner`` writes them.
+    """Summarise texts, or whole texts given as fragments (``written``).
 
     Documents come in blocks with one numbering of pairs. A row without ``groups_sha256`` closes each block: it tells how
     many documents hold each pair (``times``), and which ids the pairs are (``pairs``, an A id and a B id in turn).
@@ -255,6 +255,7 @@ def _summaries(paths: tuple[str, str], written: bool):
             for low in range(0, len(batch), 512):
                 texts = batch.column(1).slice(low, 512).to_pylist()
                 if written:
+                    texts = [own.closed(Fragment(*x)) for x in zip(*(c.slice(low, 512).to_pylist() for c in batch.columns[1:]), strict=True)]
                     parts = [t.split(";") if t else [] for t in texts]
                     own.learn_groups(p for x in parts for p in x)
                 else:
@@ -278,7 +279,7 @@ def _summaries(paths: tuple[str, str], written: bool):
 
 
 def _long_texts(documents: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """``doc_id`` and the groups of every text longer than a range, from fragments joined in a tree."""
+    """``doc_id`` and the fragment of every text longer than a range, joined from its ranges in a tree."""
     spark = documents.sparkSession
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,12 +302,6 @@ def _long_texts(documents: DataFrame, paths: tuple[str, str]) -> DataFrame:
         whole = reduce(aligner(*paths).join, [Fragment(r["prefix"], r["groups"], r["suffix"]) for r in rows])
         return pa.table([pa.array([x], t) for x, t in zip([rows[0]["row"], rows[0]["doc_id"], rows[0]["place"] // FAN_IN, *whole], types, strict=True)], names=names)
 
-    def closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                text = aligner(*paths).closed(Fragment(r["prefix"], r["groups"], r["suffix"]))
-                yield pa.record_batch([pa.array([r["doc_id"]], pa.int64()), pa.array([text])], names=["doc_id", "text"])
-
     names, types = [x.split()[0] for x in FRAGMENT.split(", ")], [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = (documents.filter(F.length("text") > RANGE_CHARS).mapInArrow(ranges, "row string, doc_id long, place long, text string")
@@ -316,7 +311,8 @@ def _long_texts(documents: DataFrame, paths: tuple[str, str]) -> DataFrame:
     while places > 1:
         out = out.groupBy("row", F.expr(f"place div {FAN_IN}")).applyInArrow(joined, FRAGMENT)
         places = -(-places // FAN_IN)
-    return out.mapInArrow(closed, "doc_id long, text string")
+    # Stored again, so that no task runs two Python steps with a memory of their own.
+    return stored(out.select("doc_id", "prefix", "groups", "suffix"), "long-texts")
 
 
 def align_documents(documents: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
