@@ -75,6 +75,16 @@ def merge_requests_in_year(merge_requests: DataFrame, projects: DataFrame, year:
     return ranked.select("mr_id", "project_id", "iid", "title", "state", "created_at", "url", "rank")
 
 
+def merge_request_documents(merge_requests: DataFrame, projects: DataFrame, year: int) -> DataFrame:
+    """Each merge request created in ``year`` with its url, texts and review comments in their listed order."""
+    urls = projects.select("project_id", "web_url")
+    comments = counted_comments(F.col("notes"))
+    return (merge_requests.filter(in_year("created_at", year)).join(urls, "project_id", "left").select(
+        "mr_id", "project_id", "title", "description",
+        F.concat(F.col("web_url"), F.lit("/merge_requests/"), F.col("iid").cast("string")).alias("url"),
+        F.size(comments).cast("bigint").alias("comment_count"), comments.alias("comments")))
+
+
 def author_commit_counts(commits: DataFrame, year: int) -> DataFrame:
     """(project_id, author, commits): counted commits per project and exact author name."""
     return (counted_commits(commits, year).groupBy("project_id", "author")

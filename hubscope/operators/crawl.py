@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,12 +21,12 @@ def _skipped(key: Column, prefix: str, stop_patterns: Sequence[str]) -> Column:
 
 
 def accepted_keys(keys: DataFrame, prefix: str, remove: str, stop_patterns: Sequence[str],
-                  key_col: str = "key") -> DataFrame:
-    """(key): keys with the prefix and no stop pattern, every ``remove`` deleted (repeats kept)."""
+                  key_col: str = "key", keep: Sequence[str] = ()) -> DataFrame:
+    """(key): keys with the prefix and no stop pattern, every ``remove`` deleted (repeats and ``keep`` columns kept)."""
     key = F.col(key_col)
     kept = keys.filter(~_skipped(key, prefix, stop_patterns))
     cleaned = F.replace(key, F.lit(remove), F.lit("")) if remove else key
-    return kept.select(cleaned.alias("key"))
+    return kept.select(cleaned.alias("key"), *keep)
 
 
 def visited_keys(keys: DataFrame, prefix: str, remove: str, stop_patterns: Sequence[str],
@@ -46,11 +46,36 @@ def pending_requests(candidates: DataFrame, visited: DataFrame) -> DataFrame:
     return candidates.select("request_url").distinct().join(seen, "request_url", "left_anti")
 
 
-def repository_keys(keys: DataFrame, prefix: str) -> DataFrame:
-    """(full_name): lower-cased ``owner/name`` of keys under a repository prefix, distinct."""
+def first_days(days: DataFrame) -> DataFrame:
+    """(key, day): the first day of each key."""
+    return days.groupBy("key").agg(F.min("day").alias("day"))
+
+
+def newly_visited(days: DataFrame, visited: DataFrame) -> DataFrame:
+    """(key, day): keys that ``visited`` lacks or has only from a later day, with their first day."""
+    known = first_days(visited).select("key", F.col("day").alias("_known"))
+    return (first_days(days).join(known, "key", "left").filter(F.col("_known").isNull() | (F.col("day") < F.col("_known")))
+                            .select("key", "day"))
+
+
+def crawl_history(days: DataFrame, visited: DataFrame) -> DataFrame:
+    """(day, keys, new_keys, visited) for each day of ``days`` (key, day): how much of a day's crawling was new.
+
+    ``visited`` holds (key, day) rows of all crawls so far; the first day of a key is the one on which it was new.
+    """
+    crawled = days.groupBy("day").agg(F.countDistinct("key").alias("keys"))
+    new = first_days(visited).groupBy("day").agg(F.count("*").alias("new_keys"))
+    both = crawled.join(new, "day", "full").withColumn("new_keys", F.coalesce("new_keys", F.lit(0).cast("bigint")))
+    # One row per calendar day, so a single window task is bounded.
+    total = F.sum("new_keys").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return both.withColumn("visited", total).filter(F.col("keys").isNotNull()).select("day", "keys", "new_keys", "visited")
+
+
+def repository_keys(keys: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """(full_name): lower-cased ``owner/name`` of keys under a repository prefix, distinct with the ``keep`` columns."""
     pattern = "^" + re.escape(prefix) + r"([^/?#]+/[^/?#]+)"
     cut = F.lower(F.regexp_extract(F.col("key"), pattern, 1))
-    return keys.select(cut.alias("full_name")).filter(F.col("full_name") != "").distinct()
+    return keys.select(cut.alias("full_name"), *keep).filter(F.col("full_name") != "").distinct()
 
 
 def unvisited_repositories(candidates: DataFrame, visited: DataFrame) -> DataFrame:

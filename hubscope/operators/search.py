@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from hubscope.functions.ranking import rank_rows
 from hubscope.operators.catalog import live, live_tags
+from hubscope.session import cut_lineage
+from hubscope.sources.keyed import KeyedStore
 
 # English stop words removed from descriptions and queries.
 STOP_WORDS = ("a an and are as at be but by for if in into is it no not of on or such that the their "
@@ -73,6 +75,38 @@ def refresh_postings(postings: DataFrame, stars: DataFrame, star_tags: DataFrame
     return kept.unionByName(fresh)
 
 
+def star_digests(stars: DataFrame, star_tags: DataFrame, tags: DataFrame) -> DataFrame:
+    """(star_id, digest) of everything that the postings of a live star are made from."""
+    names = (star_tags.join(live_tags(tags).select("tag_id", F.lower("name").alias("_tag")), "tag_id")
+                      .groupBy("star_id").agg(F.sort_array(F.collect_list("_tag")).alias("_tags")))
+    source = F.to_json(F.struct("full_name", "name", "description", "language", "_tags"))
+    return live(stars).join(names, "star_id", "left").select("star_id", F.sha2(source, 256).alias("digest"))
+
+
+def refresh_index(store: KeyedStore, stars: DataFrame, star_tags: DataFrame, tags: DataFrame) -> None:
+    """Bring a stored index in line with the catalog by rebuilding the postings of changed stars only.
+
+    The store remembers a digest for each star; stars that are new, changed or gone are found by comparing digests.
+    """
+    digests = star_digests(stars, star_tags, tags)
+    if store.version() is None:
+        store.replace(build_search_index(stars, star_tags, tags), digests, everything=True)
+        return
+    known = store.keys().select("star_id", F.col("digest").alias("_known"))
+    changed = cut_lineage(digests.join(known, "star_id", "full").filter(~F.col("digest").eqNullSafe(F.col("_known")))
+                                 .select("star_id", "digest"))
+    if not changed.isEmpty():
+        store.replace(build_search_index(stars.join(changed, "star_id", "left_semi"), star_tags, tags), changed)
+
+
+def posting_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(star_id, field, term, old_tf, old_len, new_tf, new_len) of the postings that differ between two indexes."""
+    old, new = (df.select("star_id", "field", "term", F.col("tf").alias(f"{name}_tf"), F.col("field_len").alias(f"{name}_len"))
+                for df, name in ((before, "old"), (after, "new")))
+    same = F.col("old_tf").eqNullSafe(F.col("new_tf")) & F.col("old_len").eqNullSafe(F.col("new_len"))
+    return old.join(new, ["star_id", "field", "term"], "full").filter(~same)
+
+
 def query_terms(queries: DataFrame) -> DataFrame:
     """(query, term, n_terms): distinct analyzed terms of each query text."""
     terms = F.array_distinct(without_stop_words(letter_runs(F.col("query"))))

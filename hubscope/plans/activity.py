@@ -32,6 +32,14 @@ def filter_review_comments_job(spark: SparkSession, tables: str) -> DataFrame:
     return G.review_comments(read_table(spark, tables, "merge_requests"))
 
 
+def merge_request_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the year's merge requests as JSON documents and return them as written."""
+    documents = G.merge_request_documents(read_table(spark, tables, "merge_requests"), read_table(spark, tables, "projects"), YEAR)
+    path = run_path(spark, "merge_request_documents")
+    documents.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
 def author_commit_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return G.author_commit_counts(read_table(spark, tables, "commits"), YEAR)
 
@@ -224,3 +232,14 @@ a AS (SELECT p.group_id, c.author, count(*) AS commits FROM counted c JOIN proje
 r AS (SELECT *, row_number() OVER (PARTITION BY group_id ORDER BY commits DESC, author) AS rank FROM a)
 SELECT group_id, CAST(rank AS INTEGER) AS rank, author, commits FROM r WHERE rank <= 10
 """
+
+MERGE_REQUEST_DOCUMENTS_SQL = """
+WITH m AS (
+  SELECT m.*, p.web_url, list_filter(coalesce(notes, []), lambda n: NOT coalesce(
+      regexp_matches(n.body, '^Added [0-9]+ commit') OR starts_with(n.body, 'Status changed to')
+      OR starts_with(n.body, 'mentioned in') OR starts_with(n.body, 'Reassigned to'), false)) AS kept
+  FROM merge_requests m LEFT JOIN projects p USING (project_id) WHERE year(m.created_at AT TIME ZONE 'UTC') = 2024)
+SELECT mr_id, project_id, title, description, web_url || '/merge_requests/' || iid AS url, CAST(len(kept) AS BIGINT) AS comment_count,
+       list_transform(kept, lambda n: {'author': n.author, 'note': n.body}) AS comments
+FROM m
+"""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubscope.operators import search as X
-from hubscope.session import run_path
+from hubscope.operators.maintenance import upsert_stars
+from hubscope.plans.maintenance import AS_OF, incoming_stars
+from hubscope.session import kept_path, run_path
+from hubscope.sources.keyed import KeyedStore
 from hubscope.sources.tables import read_table, write_table
 
 
@@ -18,12 +21,32 @@ def build_search_index_job(spark: SparkSession, tables: str) -> DataFrame:
     return X.build_search_index(*_catalog(spark, tables))
 
 
+def _index(spark: SparkSession, tables: str) -> KeyedStore:
+    """The search index that is kept for a folder of tables."""
+    return KeyedStore(spark, kept_path(spark, "search_index", tables), "star_id")
+
+
 def search_catalog(spark: SparkSession, tables: str, queries: DataFrame, n: int = 10) -> DataFrame:
-    """Write the postings of the live catalog, then answer ``queries`` from the written table."""
+    """Answer ``queries`` from the stored index, after rebuilding the postings of stars that changed since the last run."""
+    stars, bridge, tags = _catalog(spark, tables)
+    index = _index(spark, tables)
+    X.refresh_index(index, stars, bridge, tags)
+    return X.search_stars(index.read(), stars, queries, n)
+
+
+def refresh_search_index_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Sync the catalog from archived star listings and list the postings that the sync changed in the stored index."""
     stars, bridge, tags = _catalog(spark, tables)
-    path = run_path(spark, "catalog_search", "postings")
-    write_table(X.build_search_index(stars, bridge, tags), path)
-    return X.search_stars(spark.read.parquet(path), stars, queries, n)
+    index = _index(spark, tables)
+    X.refresh_index(index, stars, bridge, tags)
+    before = index.version()
+    path = run_path(spark, "refresh_search_index", "stars")
+    write_table(upsert_stars(stars, incoming_stars(read_table(spark, tables, "responses")), AS_OF), path)
+    synced = spark.read.parquet(path)
+    X.refresh_index(index, synced, bridge, tags)
+    changes = X.posting_changes(index.read(before), index.read())
+    return changes.join(synced.select("star_id", "service", "remote_id"), "star_id").select(
+        "service", "remote_id", "field", "term", "old_tf", "old_len", "new_tf", "new_len")
 
 
 STOP_LIST = "[" + ", ".join(f"'{w}'" for w in X.STOP_WORDS) + "]"

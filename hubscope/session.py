@@ -8,6 +8,7 @@ folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -85,6 +86,11 @@ def run_path(spark: SparkSession, job: str, *parts: str) -> str:
     return output_path(spark, job, uuid.uuid4().hex, *parts)
 
 
+def kept_path(spark: SparkSession, state: str, source: str) -> str:
+    """Folder of what is kept between runs over the same ``source`` folder of tables."""
+    return output_path(spark, state, hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return the re-read frame.
 

@@ -216,15 +216,19 @@ def ingest_tree(responses: DataFrame) -> DataFrame:
     return entries.select("repo_id", F.col("pos").cast("int").alias("pos"), "t.path", "t.type", "t.sha", "t.size")
 
 
+def decoded_text(content: str) -> Column:
+    """Text from line-wrapped base64; NULL when it is not base64 or its bytes are not UTF-8."""
+    raw = F.try_to_binary(F.regexp_replace(content, r"\s+", ""), F.lit("base64"))
+    return F.try_validate_utf8(raw.cast("string"))
+
+
 def ingest_readmes(responses: DataFrame) -> DataFrame:
     """(repo_id, sha, text): README content decoded from line-wrapped base64 as UTF-8.
 
     Content that is not base64, or bytes that are not UTF-8, give NULL text.
     """
     latest = _latest_object(responses, "readme", S.README_BODY)
-    raw = F.try_to_binary(F.regexp_replace("e.content", r"\s+", ""), F.lit("base64"))
-    text = F.try_validate_utf8(raw.cast("string"))
-    return latest.select("repo_id", F.col("e.sha").alias("sha"), text.alias("text"))
+    return latest.select("repo_id", F.col("e.sha").alias("sha"), decoded_text("e.content").alias("text"))
 
 
 def ingest_branch_heads(responses: DataFrame) -> DataFrame:
