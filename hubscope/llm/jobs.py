@@ -19,7 +19,7 @@ from hubscope.llm.secrets import find_secrets
 from hubscope.llm.stored import new_folder
 from hubscope.llm.tokenfiles import read_token_files, write_token_files
 from hubscope.llm.tokenize import default_tokenizer
-from hubscope.llm.toxicity import learn_toxicity, score_toxicity
+from hubscope.llm.toxicity import labelled_texts, learn_toxicity, score_toxicity
 from hubscope.llm.vectors import near_vectors
 from hubscope.llm.warc import read_archives, write_archives
 
@@ -90,7 +90,7 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from three quarters of the labels; the rest is held out."""
     documents = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").filter(_fold(4) != 2).select("doc_id", "toxic")
-    model = learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(labelled_texts(documents, labels))
     return (score_toxicity(documents, model)
             .select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", "predicted"))
 

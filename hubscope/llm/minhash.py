@@ -32,6 +32,9 @@ BAND_BINS = 5
 #: Two documents are linked from this many hundredths of shared shingles on.
 MIN_PERCENT = 80
 
+#: 64-bit words of parities that are compared before two sets are.
+PARITY_WORDS = 8
+
 _SEED = 7
 _SECOND_SEED = 0x5851F42D4C957F2D
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -134,7 +137,12 @@ def pairs_across_groups(apart: DataFrame, sets: DataFrame, min_percent: int) ->
     can share from there on, so similar sets share one near their beginnings, where shingles are rare.
     Only those beginnings are joined. One side of the join leaves out the largest group of each shingle,
     so a large group never meets itself.
+
+    Each set also has a bit for every remainder of its shingles, set if an odd number of them has it. Where the bits of two
+    sets differ, at least one of the sets has a shingle of its own, so the join passes over pairs with too many such bits.
     """
+    odd = [F.expr(f"aggregate(filter(shingles, s -> (s & {PARITY_WORDS - 1}) = {w}), 0L, (bits, s) -> bits ^ shiftleft(1L, CAST(shiftright(s, 8) & 63 AS INT)))")
+           .alias(f"odd{w}") for w in range(PARITY_WORDS)]
     listed = sets.join(apart, "id").select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = listed.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
@@ -143,16 +151,19 @@ def pairs_across_groups(apart: DataFrame, sets: DataFrame, min_percent: int) ->
                .withColumn("before", F.col("n") - F.size("common")))
     wanted = F.floor(F.col("n") * (100 - min_percent) / 100).cast("int") + 1 - F.col("before")
     begin = stored(ordered.select("id", "group", "n", "before", F.posexplode(F.slice("common", 1, F.greatest(wanted, F.lit(0)))))
-                   .select("id", "group", "n", (F.col("before") + F.col("pos")).alias("place"), "col.shingle"), "beginnings")
+                   .select("id", "group", "n", (F.col("before") + F.col("pos")).alias("place"), "col.shingle")
+                   .join(sets.select("id", *odd), "id"), "beginnings")
 
     largest = (begin.groupBy("shingle", "group").agg(F.count("*").alias("members"))
                .groupBy("shingle").agg(F.max(F.struct("members", "group")).alias("most"), F.count("*").alias("groups"))
                .filter("groups > 1").select("shingle", F.col("most.group").alias("largest")))
     one = begin.join(largest, "shingle").filter("group <> largest").alias("one")
     other = begin.alias("other")
+    differing = " + ".join(f"bit_count(one.odd{w} ^ other.odd{w})" for w in range(PARITY_WORDS))
     can_share = F.least(F.expr("one.n - one.place"), F.expr("other.n - other.place"))
     return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.group") != F.col("other.group"))
-                     & ((100 + min_percent) * can_share >= min_percent * F.expr("one.n + other.n")))
+                     & ((100 + min_percent) * can_share >= min_percent * F.expr("one.n + other.n"))
+                     & F.expr(f"{100 + min_percent} * ({differing}) <= {100 - min_percent} * (one.n + other.n)"))
             .select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct())
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hubscope.llm.samples import bounded_sample
 from hubscope.llm.stored import stored
@@ -105,13 +106,17 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batch.column(1)):
             yield pa.record_batch([batch.column(0).slice(piece.first, len(piece)),
                                    *(pa.array(x.astype(np.int64)) for x in text_counts(piece))],
-                                  names=["doc_id", *COUNTS])
+                                  names=["key", *COUNTS])
+
+
+def _statistics(rows: DataFrame) -> DataFrame:
+    """``key`` of any type and the columns of ``COUNTS`` for rows of ``key`` and ``text``."""
+    return rows.mapInArrow(_measured, StructType([rows.schema["key"], *(StructField(x, LongType()) for x in COUNTS)]))
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the columns of ``COUNTS`` for every row; a null text counts as empty."""
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _measured, "doc_id long, " + ", ".join(f"{x} long" for x in COUNTS))
+    return _statistics(documents.select(F.col("doc_id").cast("long").alias("key"), "text")).withColumnRenamed("key", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -189,6 +194,18 @@ def decision(rules: list[list[Condition]]) -> Column:
                   + " ELSE true END")
 
 
+def _learned_rules(counts: DataFrame, labels: DataFrame, max_labelled: int) -> list[list[Condition]]:
+    """Rules from the measured texts in ``counts`` that ``labels`` knows."""
+    marked = (counts.join(labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")),
+                          "doc_id").selectExpr("doc_id", "quality", *(f"CAST({sql} AS double) {k}" for k, sql in MEASURES.items())))
+    known = bounded_sample(marked, "doc_id", max_labelled).toPandas().sort_values(["doc_id", *MEASURES], ignore_index=True)
+    return learn_rules(known[list(MEASURES)], known["quality"].to_numpy() == 0)
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Statistics and verdicts for every row of ``documents`` (``doc_id``, ``text``; more is ignored).
 
@@ -198,9 +215,17 @@ def judge_quality(documents: DataFrame, labels: DataFrame, *, max_labelled: int
     the base rule decides alone. Repeated rows each get a verdict.
     """
     counts = stored(text_statistics(documents), "counts")
-    marked = (counts.join(labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")),
-                          "doc_id").selectExpr("doc_id", "quality", *(f"CAST({sql} AS double) {k}" for k, sql in MEASURES.items())))
-    known = bounded_sample(marked, "doc_id", max_labelled).toPandas().sort_values(["doc_id", *MEASURES], ignore_index=True)
-    rules = learn_rules(known[list(MEASURES)], known["quality"].to_numpy() == 0)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return counts.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & decision(rules))
+    rules = _learned_rules(counts, labels, max_labelled)
+    return counts.withColumn("base_failed", _base_failed()).withColumn("kept", ~F.col("base_failed") & decision(rules))
+
+
+def without_low_quality(documents: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``documents`` whose own text is good enough, with all their columns.
+
+    The rules are those of ``judge_quality``. The labels to learn from are chosen first and travel to the texts.
+    """
+    chosen = bounded_sample(labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality").distinct(), "doc_id", max_labelled)
+    known = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    rules = _learned_rules(stored(text_statistics(known), "counts"), chosen, max_labelled)
+    judged = _statistics(documents.select(F.struct("*").alias("key"), "text"))
+    return judged.filter(~_base_failed() & decision(rules)).select("key.*")

@@ -8,7 +8,6 @@ its findings are joined back to every document that holds the content. All work
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -36,7 +35,7 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:(?s:.{0,20000}?)-----END [A-Z ]{0,40}PRIVATE KEY-----)?", 0, 1, version=2),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
 )
 
@@ -135,13 +134,31 @@ def find_secrets(documents: DataFrame, ledger: SecretLedger | None = None, rules
                     F.coalesce("spans", F.lit("")).alias("spans")))
 
 
+def _spans(text: Column, rule: Rule) -> Column:
+    """Character ranges (``start``, ``end``) of all secrets that a rule finds in ``text``."""
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+
+    def after(seen: Column, m: Column) -> Column:
+        start = seen["at"] + m["gap"]
+        end = start + F.coalesce(m["size"], F.lit(0))
+        own = F.when(m["counts"], F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+        return F.struct(end.alias("at"), F.concat(seen["spans"], own).alias("spans"))
+    return F.coalesce(F.aggregate(_matches(text, rule), none, after)["spans"], none["spans"])
+
+
 def redact(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The text with every secret replaced by a mark; matches too short to be one stay as they are."""
-    def one(text: Column, rule: Rule) -> Column:
-        pattern = F.lit(rule.pattern)
-        found = F.regexp_extract_all(text, pattern, F.lit(0))
-        value = found if rule.group == 0 else F.regexp_extract_all(text, pattern, F.lit(rule.group))
-        clean = F.zip_with(found, value, lambda m, v: F.when(F.length(v) >= rule.least, F.lit(REDACTED)).otherwise(m))
-        joined = F.array_join(F.zip_with(F.split(text, rule.pattern, -1), clean, lambda g, m: F.concat(g, F.coalesce(m, F.lit("")))), "")
-        return F.when(text.rlike(rule.pattern), joined).otherwise(text)
-    return reduce(one, rules, text)
+    """The text with every secret replaced by a mark; matches too short to be one stay as they are.
+
+    All rules look at the original text. What they find is cut out once, and ranges that overlap become one mark.
+    """
+    def cut(done: Column, span: Column) -> Column:
+        new = span["start"] >= done["at"]
+        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(new, F.concat(done["out"], gap, F.lit(REDACTED))).otherwise(done["out"]).alias("out"))
+
+    def rest(done: Column) -> Column:
+        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    spans = F.array_sort(F.concat(*(_spans(text, r) for r in rules)))
+    redacted = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
+    return F.when(text.rlike("|".join(f"(?:{r.pattern})" for r in rules)), redacted).otherwise(text)

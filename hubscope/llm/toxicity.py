@@ -1,14 +1,15 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Words and word beginnings that toxic documents use more often than others get a log-odds score, shrunk
-by a Dirichlet prior of their overall frequency; every other word scores slightly below zero. A toxic
-passage is a segment of words whose score cannot be raised by changing its borders, and one linear scan
-finds them all. The best score that chance would reach grows with the length of a text, so scores are
-judged by an extreme-value distribution fitted on harmless texts before they become probabilities.
+Words and word beginnings that occur mostly in toxic documents get the log-odds of a document being toxic, shrunk by a
+Dirichlet prior; every other word scores below zero. A toxic passage is a segment of words whose score cannot be raised by
+changing its borders, and one linear scan finds them all. The scores that chance would reach grow with the length of a text,
+so all passages of a text together are judged by an extreme-value distribution fitted on harmless texts, before they become
+a probability.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hubscope.llm.samples import bounded_sample
+from hubscope.llm.stored import stored
 from hubscope.llm.textarrays import TextSlice, Tokens, first_of_each, found_in, letter_words, mix, span_hashes, text_slices
 
 #: Labelled documents that the scores are learned from.
@@ -27,9 +30,12 @@ PREFIXES = (4, 5, 6, 7, 8)
 #: A feature must occur in this share of the toxic documents, which bounds how many there can be.
 MIN_SHARE = 0.004
 MIN_TOXIC_DOCUMENTS = 3
-#: Standard errors by which the log-odds of a feature must exceed zero.
-MIN_Z = 4.0
-PRIOR_DOCUMENTS = 10.0
+#: Of the documents with a feature, the share that must be toxic. Words of a text that was copied with and without insults
+#: stay below it.
+MIN_PURITY = 0.8
+PRIOR_DOCUMENTS = 1.0
+#: What a word without a feature adds to a passage.
+OTHER_WORDS = -0.05
 TOXIC_FROM = 0.3
 
 
@@ -124,35 +130,51 @@ def maximal_segments(position: np.ndarray, score: np.ndarray, other: float) -> l
 
 
 def _passages(model: ToxicityModel, piece: TextSlice):
-    """Words of each text, its best segment score, and its segments as character ranges with scores."""
+    """Words of each text, and its segments as character ranges with scores."""
     tokens, marked, scores = model.word_scores(piece)
     borders = first_of_each(tokens.doc, len(piece))
     at = np.searchsorted(marked, borders)
-    best, found = np.zeros(len(piece)), [[] for _ in range(len(piece))]
+    found = [[] for _ in range(len(piece))]
     for i in np.flatnonzero(np.diff(at)):
         segments = maximal_segments(marked[at[i]:at[i + 1]] - borders[i], scores[at[i]:at[i + 1]], model.other)
-        best[i] = max(s for *_, s in segments)
         found[i] = [(int(tokens.start[borders[i] + a] - piece.offsets[i]), int(tokens.end[borders[i] + b] - piece.offsets[i]), s)
                     for a, b, s in segments]
-    return np.diff(borders), best, found
+    return np.diff(borders), found
 
 
-def _surprise(best: np.ndarray, length: np.ndarray, decay: float, chance: float) -> np.ndarray:
-    """Minus the logarithm of the chance that a harmless text of this length reaches such a score."""
-    expected = chance * np.maximum(length, 1) * np.exp(-decay * best)
-    return np.where(best > 0, -np.log(np.maximum(-np.expm1(-expected), 1e-300)), 0.0)
+def _surprise(scores: list[float], length: int, decay: float, chance: float) -> float:
+    """Minus the logarithm of the chance that a harmless text of this length has passages with such scores.
+
+    For the r best passages together, with the sum x of their scores on a common scale, that chance is close to
+    exp(-x) * x ** (r - 1) / (r! * (r - 1)!). The number r that is least likely counts.
+    """
+    most, total, factorials = 0.0, 0.0, 0.0
+    for r, score in enumerate(sorted(scores, reverse=True), 1):
+        total += decay * score - math.log(chance * max(length, 1))
+        factorials += math.log(r) + math.log(max(r - 1, 1))
+        most = max(most, total - (r - 1) * math.log(max(total, 1.0)) + factorials)
+    return most
 
 
-def _best(model: ToxicityModel):
+def _segment_scores(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch.column(1)):
-                length, best, _ = _passages(model, piece)
-                yield pa.record_batch([batch.column(0).slice(piece.first, len(piece)), pa.array(length), pa.array(best)],
-                                      names=["toxic", "length", "best"])
+                length, found = _passages(model, piece)
+                yield pa.record_batch([batch.column(0).slice(piece.first, len(piece)), pa.array(length),
+                                       pa.array([[s for *_, s in f] for f in found], pa.list_(pa.float64()))], names=["toxic", "length", "scores"])
     return run
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """Texts with their label ``toxic`` for up to about ``most`` of the ``labels``, stored once.
+
+    The labels are chosen before any text is read; they are few enough to travel to the texts.
+    """
+    chosen = bounded_sample(labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", most)
+    return stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+
+
 def learn_toxicity(labelled: DataFrame, *, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit feature scores and calibration on labelled texts (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
@@ -164,29 +186,30 @@ def learn_toxicity(labelled: DataFrame, *, max_labelled: int = MAX_LABELLED) ->
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     share = (toxic + 0.5) / (toxic + clean + 1)
     none = np.zeros(0, np.uint64)
-    model = ToxicityModel(none, np.zeros(0), none, -0.01, offset=float(np.log(share / (1 - share))))
+    model = ToxicityModel(none, np.zeros(0), none, OTHER_WORDS, offset=float(np.log(share / (1 - share))))
     if not toxic or not clean:
         return model
-    prior = f"({PRIOR_DOCUMENTS} * (toxic + clean) / {toxic + clean})"
-    odds = (f"ln((toxic + {prior}) / ({toxic} + {PRIOR_DOCUMENTS} - toxic - {prior}))"
-            f" - ln((clean + {prior}) / ({clean} + {PRIOR_DOCUMENTS} - clean - {prior}))")
-    found = (rows.mapInArrow(_counted, "feature long, toxic long, clean long").groupBy("feature")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .filter(F.col("toxic") >= max(MIN_TOXIC_DOCUMENTS, MIN_SHARE * toxic))
-             .selectExpr("feature", f"{odds} AS odds", f"sqrt(1 / (toxic + {prior}) + 1 / (clean + {prior})) AS error")
-             .filter(f"odds > {MIN_Z} * error").toPandas())
+    counts = stored(rows.mapInArrow(_counted, "feature long, toxic long, clean long").groupBy("feature")
+                    .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+                    .filter(F.col("toxic") >= max(MIN_TOXIC_DOCUMENTS, MIN_SHARE * toxic)), "features")
+    # Among so many features, chance alone must not be likely to give one such a share of toxic documents.
+    purity, base = "(toxic / (toxic + clean))", toxic / (toxic + clean)
+    evidence = (f"(toxic * ln({purity} / {base}) + IF(clean = 0, 0, clean * ln(greatest(1 - {purity}, 1e-9) / {1 - base})))")
+    odds = f"ln((toxic + {PRIOR_DOCUMENTS * base}) / (clean + {PRIOR_DOCUMENTS * (1 - base)}))"
+    found = (counts.filter(f"{purity} >= {MIN_PURITY} AND {evidence} > {math.log(counts.count() + 1)}")
+             .selectExpr("feature", f"{odds} AS odds").filter("odds > 0").toPandas())
     hashes = found["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     model.features, model.scores = hashes[order], found["odds"].to_numpy(float)[order]
     model.stems = np.unique(np.concatenate([none, *(
         x.column("stem").to_numpy().view(np.uint64) for x in [_stems(rows, model.features)])]))
-    seen = rows.mapInArrow(_best(model), "toxic int, length long, best double").toPandas()
-    best, length, label = (seen[k].to_numpy(float) for k in ("best", "length", "toxic"))
-    harmless = label == 0
-    if (best[harmless] > 0).any():
-        model.decay = float(1 / max(best[harmless & (best > 0)].mean(), 0.1))
-    model.chance = float(max((best[harmless] > 0).sum(), 0.5) / max(length[harmless].sum(), 1))
-    x = _surprise(best, length, model.decay, model.chance)
+    seen = rows.mapInArrow(_segment_scores(model), "toxic int, length long, scores array<double>").toPandas()
+    label, length = seen["toxic"].to_numpy(float), seen["length"].to_numpy(float)
+    chance_scores = np.concatenate([np.zeros(0), *seen["scores"][label == 0]])
+    if len(chance_scores):
+        model.decay = float(1 / max(chance_scores.mean(), 1.0))
+    model.chance = float(max(len(chance_scores), 0.5) / max(length[label == 0].sum(), 1))
+    x = np.array([_surprise(s, n, model.decay, model.chance) for s, n in zip(seen["scores"], length, strict=True)])
     slope, offset = 0.0, model.offset
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
@@ -216,23 +239,36 @@ def _stems(rows: DataFrame, features: np.ndarray) -> pa.Table:
     return rows.mapInArrow(run, "stem long").distinct().toArrow()
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every whole text of ``documents`` (``doc_id``, ``text``; more is ignored).
-
-    Returns ``doc_id``, ``score`` (0 to 1, the chance that the text is toxic), ``predicted`` (1 from a
-    score of 0.3 on) and ``passages``, the toxic segments as ``start``, ``end`` (characters) and
-    ``score``. Null and empty texts have no passage and get the score of a text without any.
-    """
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``key`` of any type, ``score`` and ``passages`` for rows of ``key`` and ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
             for piece in text_slices(batch.column(1)):
-                length, best, found = _passages(model, piece)
-                x = model.slope * _surprise(best, length, model.decay, model.chance) + model.offset
+                length, found = _passages(model, piece)
+                x = np.array([model.slope * _surprise([s for *_, s in f], n, model.decay, model.chance) + model.offset
+                              for f, n in zip(found, length.tolist(), strict=True)])
                 yield pa.record_batch([
                     batch.column(0).slice(piece.first, len(piece)), pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30)))),
                     pa.array([[dict(start=a, end=b, score=s) for a, b, s in f] for f in found], kind)],
-                    names=["doc_id", "score", "passages"])
-    return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, score double, passages array<struct<start: long, end: long, score: double>>")
-            .select("doc_id", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "passages"))
+                    names=["key", "score", "passages"])
+    passages = StructType.fromDDL("score double, passages array<struct<start: long, end: long, score: double>>")
+    return rows.mapInArrow(run, StructType([rows.schema["key"], *passages]))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Score every whole text of ``documents`` (``doc_id``, ``text``; more is ignored).
+
+    Returns ``doc_id``, ``score`` (0 to 1, the chance that the text is toxic), ``predicted`` (1 from a
+    score of 0.3 on) and ``passages``, the toxic segments as ``start``, ``end`` (characters) and
+    ``score``. Null and empty texts have no passage and get the score of a text without any. Repeated rows
+    are each scored.
+    """
+    return (_scored(documents.select(F.col("doc_id").cast("long").alias("key"), "text"), model)
+            .select(F.col("key").alias("doc_id"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "passages"))
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``documents`` whose own text is not toxic, with all their columns."""
+    rows = documents.select(F.struct("*").alias("key"), "text")
+    return _scored(rows, model).filter(F.col("score") < TOXIC_FROM).select("key.*")
