@@ -29,6 +29,9 @@ TABLES: dict[str, str] = {
               "starred_at timestamp, created_at timestamp, updated_at timestamp, deleted_at timestamp"),
     "tags": "tag_id bigint, name string, deleted_at timestamp",
     "star_tags": "star_id bigint, tag_id bigint",
+    "repo_labels": "label_id bigint, name string, description string, active boolean, total bigint",
+    "label_changes": ("seq bigint, kind string, label_id bigint, name string, description string, "
+                      "active boolean"),
     "projects": ("project_id bigint, group_id bigint, group_name string, name string, description string, "
                  "web_url string, created_at timestamp"),
     "commits": ("project_id bigint, commit_id string, title string, message string, author string, "

@@ -3,11 +3,15 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import types as T
 
 from hubscope.operators import maintenance as M
+from hubscope.plans.maintenance import apply_label_changes_job
 from hubscope.sources import archive as R
 from hubscope.sources.schemas import table_schema
+from hubscope.sources.tables import read_table
+from tests.conftest import data_dir
 
 AS_OF = "2026-07-01T00:00:00Z"
 LABELS = [("id-a", "alpha", None, True, 3), ("id-b", "beta", "b", True, 1), ("id-c", "gamma", None, False, 2),
@@ -106,3 +110,14 @@ def test_membership_edges_from_listings(spark):
     got = {tuple(r) for r in R.ingest_memberships(responses).collect()}
     assert got == {("member", "acme", None, None, "ann", 1), ("member", "acme", None, None, "bob", 2),
                    ("contributor", "acme", "tool", 7, "ann", 1), ("contributor", "acme", "tool", 7, "cy", 3)}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stored_labels_take_the_changes_asked_of_them(spark, folder):
+    labels, changes = (read_table(spark, data_dir(folder), n) for n in ("repo_labels", "label_changes"))
+    want_outcomes, want_labels = _brute([tuple(r) for r in labels.collect()], [tuple(r) for r in changes.collect()])
+    assert {r.seq: r.outcome for r in apply_label_changes_job(spark, data_dir(folder)).collect()} == want_outcomes
+    _, new = M.apply_label_changes(labels, changes, AS_OF)
+    rows = new.collect()
+    assert {(r.name, r.description, r.active, r.total) for r in rows} == want_labels
+    assert len({r.label_id for r in rows}) == len(rows)
