@@ -205,7 +205,10 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
         "band", F.col("class_id").alias("id"), F.coalesce("component", "class_id").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     apart = grouped.join(mixed, "band", "left_semi").select("id", "group").distinct()
-    more = stored(_confirmed(pairs_across_groups(stored(apart, "apart"), sets, min_percent), sets, min_percent), "links")
+    # Few pairs are left here, so only the sets of their members are sent around.
+    pairs = stored(pairs_across_groups(stored(apart, "apart"), sets, min_percent), "pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    more = stored(_confirmed(pairs, sets.join(members, "id", "left_semi"), min_percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
