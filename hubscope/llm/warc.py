@@ -191,6 +191,8 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
 
     ``payload`` is empty for revisits; their size and digest are those of the full payload.
     """
-    return packages.select("file").repartition("file").mapInArrow(
+    # An explicit count: Spark would take the short list of names for little work and give it to one task.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packages.select("file").repartition(tasks, "file").mapInArrow(
         _read(folder), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
                        "url string, payload binary")
