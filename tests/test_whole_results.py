@@ -58,7 +58,12 @@ def test_a_second_search_finds_new_repositories(spark, tmp_path):
         return out.agg(F.sum("found"), F.sum("stored")).first()
     half, whole = found(repos.filter("repo_id % 2 = 0")), found(repos)
     assert half[0] < whole[0]
-    assert spark.read.parquet(f"{tmp_path}/store/run=1").count() == whole[1]
+    stored = spark.read.parquet(f"{tmp_path}/store/run=1")
+    assert stored.count() == whole[1]
+    owners = users.join(stored.select(F.col("owner_login").alias("login")), "login", "left_semi")
+    kept = spark.read.parquet(f"{tmp_path}/owner_store/run=1")
+    assert sorted(r.user_id for r in kept.collect()) == sorted(r.user_id for r in owners.select("user_id").distinct().collect())
+    assert {r.outcome for r in kept.collect()} == {"created", "updated"}
 
 
 def test_a_second_run_leaves_the_first_result(spark):
