@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from hubscope.llm import divergence
 from hubscope.llm.divergence import source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, n int"
@@ -44,3 +47,16 @@ def test_all_pairs_and_terms_match_a_plain_calculation(spark):
     table = spark.createDataFrame([(i, *r, "x", 1) for i, r in enumerate(rows)], SCHEMA).repartition(3)
     assert sorted(map(tuple, source_divergence(table).collect())) == plain(rows)
     assert source_divergence(table.limit(0)).collect() == []
+
+
+def test_counts_are_handed_on_within_a_batch(monkeypatch):
+    monkeypatch.setattr(divergence, "MAX_COUNTED", 50)
+    batch = pa.record_batch([pa.array(["en"] * 40), pa.array(["a", "b"] * 20), pa.array([f"all {'x' * (i + 1)} {'y' * (i + 1)}" for i in range(40)])],
+                            names=["lang", "source", "text"])
+    out = list(divergence._term_counts(iter([batch])))
+    assert len(out) > 2 and max(b.num_rows for b in out) <= 53
+    counts = Counter()
+    for b in out:
+        for row in b.to_pylist():
+            counts[row["source"], row["term"]] += row["n"]
+    assert counts["a", "all"] == counts["b", "all"] == 20 and sum(counts.values()) == 120
