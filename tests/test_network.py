@@ -53,3 +53,38 @@ def test_recommendations_follow_what_others_starred_together(spark, tmp_path):
         assert len(repos) == len(set(repos)) == 10 and not set(repos) & (stars[login] - {last[login][1]})
     hits = dict(map(tuple, spark.read.parquet(f"{tmp_path}/hits").collect()))
     assert hits["recommended"] == sum(last[u][1] in found[u] for u in found) > 1.2 * hits["popular"]
+
+
+def test_recommendations_are_made_from_lists_of_numbers(spark, tmp_path):
+    rng, rows = random.Random(8), []
+    for u in range(150):
+        # A few repositories hold most stars, so that their neighbours are counted in several parts.
+        names = list(dict.fromkeys(f"r/{int(rng.random() ** 4 * 90)}" for _ in range(rng.choice([1, 4, 9, 60]))))
+        rows += [(f"u{u}", n, "starred", dt.datetime(2024, 1, 1) - dt.timedelta(days=k)) for k, n in enumerate(names)]
+    got = recommend(spark.createDataFrame(rows, "login string, repo string, relation string, starred_at timestamp"), str(tmp_path)).collect()
+    own, stars, near = defaultdict(list), Counter(), Counter()
+    for login, repo, _, _ in rows:
+        own[login].append(repo)
+    known = {u: names[len(names) > 1:] for u, names in own.items()}
+    for names in known.values():
+        stars.update(names)
+        near.update((a, b) for i, a in enumerate(names) for j, b in enumerate(names) if 0 < abs(i - j) <= 3)
+    support, total, related = Counter(), sum(stars.values()), defaultdict(list)
+    for (a, _), n in near.items():
+        support[a] += n
+    for (a, b), n in near.items():
+        related[a].append((-(n - support[a] * stars[b] / total) / (support[a] + 200), -stars[b], b))
+    found = defaultdict(list)
+    for r in sorted(got, key=lambda r: r["rank"]):
+        found[r.login].append(r.repo)
+    assert set(found) == {u for u in own if len(own[u]) > 1}
+    for login, repos in found.items():
+        score = {b: n / total for b, n in stars.items()}
+        for a in known[login][:20]:
+            for weight, _, b in sorted(related[a])[:30]:
+                score[b] += max(-weight, 0) / 20
+        best = sorted((score[b] for b in stars if b not in known[login]), reverse=True)[:10]
+        assert not set(repos) & set(known[login]) and np.allclose([score[b] for b in repos], best, atol=1e-12)
+    # A row per login and per repository is stored, not one for each pair of them.
+    tables = {t: spark.read.parquet(f"{tmp_path}/{t}") for t in ("lists", "related")}
+    assert tables["lists"].count() == len(own) and tables["related"].count() <= len(stars)
